@@ -131,13 +131,14 @@ def fetch_index(df: DataFrame) -> DataFrame:
         "url", F.col("r.status_code").alias("status_code"), F.col("r.location").alias("location"))
 
 
-def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS, checkpoint_every: int = 5) -> DataFrame:
+def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Follow recorded redirects from every redirect row to its final URL.
 
     Each hop is one join of the still-open chains with the URL index, so the work per hop shrinks
-    as chains finish; lineage is cut with a checkpoint every few hops.
+    as chains finish.  The index is checkpointed once and every hop's chains are checkpointed, so
+    a hop never recomputes earlier hops and a lost executor only repeats the current hop.
     """
-    index = fetch_index(df)
+    index = fetch_index(df).checkpoint()
     starts = df.where(is_redirect(F.col("status_code"), F.col("headers")["location"])).select(
         "fetch_id", F.col("url").alias("current"), F.col("headers")["location"].alias("location"),
         F.array(F.col("url")).alias("visited"), F.lit(0).alias("hops"))
@@ -154,9 +155,7 @@ def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS, checkpoint_e
                    .when(~redirect, F.lit("final"))
                    .when(F.lit(hop) >= max_hops, F.lit("too_many"))
                    .otherwise(F.lit("open")))
-        staged = looked.withColumn("_o", outcome)
-        if hop % checkpoint_every == 0:
-            staged = staged.checkpoint()
+        staged = looked.withColumn("_o", outcome).checkpoint()
         done.append(staged.where(F.col("_o") != "open").select(
             "fetch_id", F.col("target").alias("final_url"), F.col("hops").cast("int"),
             F.when(F.col("_o") == "final", F.col("status_code")).alias("final_status"),
