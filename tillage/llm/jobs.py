@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, exact_dedup, language_id, pieces, sharding, simhash, token_count
+from tillage.llm import decontaminate, exact_dedup, html_text, language_id, pieces, pitman_yor, repeats, sharding, simhash, token_count
 from tillage.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -75,3 +75,30 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the one that stays for its text, and how many share the text."""
     return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them.
+
+    ``held_out`` marks the documents that training never sees; ``base_score`` is the plain smoothed
+    word frequency to compare with.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model, words = pitman_yor.fit_model(docs.where(~F.coalesce(text_bucket("doc_id") == 1, F.lit(False))).select("text"))
+    scored = pitman_yor.score_texts(docs, model, words)
+    return scored.select("doc_id", F.coalesce(text_bucket("doc_id") == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document keeps when passages of 50 bytes that an earlier document has are removed."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    found = repeats.remove_repeats(docs)
+    return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
