@@ -168,7 +168,7 @@ def fit_model(texts: DataFrame, context_words: int = 1024, broadcast_words: int
 
     # A restaurant has at most one row for each dish.
     restaurants = stored(texts.mapInPandas(follow, "context int, dish int, n long").groupBy("context", "dish").agg(F.sum("n").alias("n"))
-                         .groupBy("context").agg(F.collect_list("dish").alias("dishes"), F.collect_list("n").alias("n")), "restaurants")
+                         .groupBy("context").agg(F.collect_list("dish").alias("dishes"), F.collect_list("n").alias("n")), "restaurants").repartition(spark.sparkContext.defaultParallelism)
 
     kinds = restaurants.select(F.explode("n").alias("n")).agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     discount = float(np.clip(kinds["once"] / (kinds["once"] + 2 * kinds["twice"]), 0.05, 0.95)) if kinds["once"] else 0.5

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,7 +197,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_0
             least = np.full(same.max(initial=-1) + 1, LARGEST_ID)
             np.minimum.at(least, same, own)
             known = own > least[same]
-            rows = [(-1, _pack({"id": own[known], "start": (first - begins)[known], "end": (last - begins)[known] + length}), b"")]
+            settled = {"id": own[known], "start": (first - begins)[known], "end": (last - begins)[known] + length}
+            rows = [(ids[0] % buckets, _pack(settled), None)]
             sent = np.flatnonzero(~known)
             bucket = (key[sent] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -204,7 +206,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_0
                 sizes = last[part] - first[part] + 1
                 table = {"step": np.diff(own[part], prepend=0), "start": (first - begins)[part].astype(np.int32), "size": sizes.astype(np.int32),
                          "tag": (key[part] >> np.uint64(32)).astype(np.uint32)}
-                rows.append((int(key[part[0]] % np.uint64(buckets)), _pack(table), pa.compress(data[spread(first[part], sizes + length - 1)].tobytes(), "zstd", asbytes=True)))
+                rows.append((int(key[part[0]] % np.uint64(buckets)), _pack(table), pa.Codec("zstd", compression_level=3).compress(data[spread(first[part], sizes + length - 1)].tobytes(), asbytes=True)))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "segments", "content"])
 
         ids, texts, size = [], [], 0
@@ -223,6 +225,14 @@ def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_0
             yield segments(ids, texts)
 
     def settle(group: pa.Table) -> pa.Table:
+        sent = group["content"].is_valid()
+        done = [_unpack(p.as_py()) for p in group["segments"].filter(pc.invert(sent))]
+        group = group.filter(sent)
+        found = compare(group) if len(group) else (np.zeros(0, np.int64),) * 3
+        columns = (np.concatenate([x, *(d[k] for d in done)]) for x, k in zip(found, ("id", "start", "end"), strict=True))
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["id", "start", "end"])
+
+    def compare(group: pa.Table) -> tuple[np.ndarray, ...]:
         parts = [_unpack(p.as_py()) for p in group["segments"]]
         ids = np.concatenate([np.cumsum(p["step"]) for p in parts])
         starts, sizes, tags = (np.concatenate([p[k] for p in parts]) for k in ("start", "size", "tag"))
@@ -236,25 +246,18 @@ def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_0
         shared = np.flatnonzero((low < high)[tag])
         extents = sizes + length - 1
         data = data[spread((extents.cumsum() - extents)[shared], extents[shared])]
-        found = covered_spans(ids[shared], starts[shared].astype(np.int64), sizes[shared], data, length) if len(shared) else (np.zeros(0, np.int64),) * 3
-        return pa.table({"id": found[0], "start": found[1].astype(np.int32), "end": found[2].astype(np.int32)})
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0):
-                found = _unpack(packed.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(found["id"]), pa.array(found["start"].astype(np.int32)), pa.array(found["end"].astype(np.int32))], ["id", "start", "end"])
+        if not len(shared):
+            return (shared,) * 3
+        return covered_spans(ids[shared], starts[shared].astype(np.int64), sizes[shared], data, length)
 
     def merge(groups: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for spans in groups:
             yield spans.map(merged)
 
-    runs = "id long, start int, end int"
-    sent = stored(docs.select(F.coalesce(F.col("id").cast("long"), F.lit(LARGEST_ID)).alias("id"), F.col("text").cast("binary").alias("text")).mapInArrow(send, PACKED), "segments")
-    across = sent.where("bucket >= 0").groupBy("bucket").applyInArrow(settle, runs)
-    within = sent.where("bucket < 0").select("segments").mapInArrow(unpack, runs)
+    texts = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(LARGEST_ID)).alias("id"), F.col("text").cast("binary").alias("text"))
+    runs = texts.mapInArrow(send, PACKED).groupBy("bucket").applyInArrow(settle, "id long, start int, end int")
     # A document has fewer runs than bytes.
-    spans = across.unionByName(within).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = runs.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return spans.withColumn("spans", F.pandas_udf(merge, "array<struct<start:int,end:int>>")("spans"))
 
 
