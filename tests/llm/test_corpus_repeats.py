@@ -35,7 +35,7 @@ def texts() -> dict[int, str | None]:
     return dict(enumerate(rng.sample(out, len(out))))
 
 
-@pytest.mark.parametrize("sizes", [(2_000_000, 8_000_000), (1500, 2000)])
+@pytest.mark.parametrize("sizes", [(2_000_000, 8_000_000, 2_000_000), (1500, 2000, 500)])
 def test_spans_match_brute_force(spark, texts, sizes):
     docs = spark.createDataFrame(list(texts.items()), "id long, text string").repartition(3)
     want = brute(texts, 50)

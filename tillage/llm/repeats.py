@@ -182,7 +182,7 @@ def _unpack(packed: bytes) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_000, bucket_bytes: int = 8_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_000, bucket_bytes: int = 8_000_000, part_bytes: int = 2_000_000) -> DataFrame:
     """Columns ``id`` and ``spans`` (merged, in bytes) for the ``id`` and ``text`` columns of ``docs``."""
     held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-held // bucket_bytes))
@@ -244,11 +244,19 @@ def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_0
         np.minimum.at(low, tag, ids)
         np.maximum.at(high, tag, ids)
         shared = np.flatnonzero((low < high)[tag])
-        extents = sizes + length - 1
-        data = data[spread((extents.cumsum() - extents)[shared], extents[shared])]
         if not len(shared):
             return (shared,) * 3
-        return covered_spans(ids[shared], starts[shared].astype(np.int64), sizes[shared], data, length)
+        shared = shared[np.argsort(tag[shared], kind="stable")]
+        extents = sizes + length - 1
+        offsets = extents.cumsum() - extents
+        # Minimizers are compared in parts of about ``part_bytes``.
+        new_tag = np.r_[True, np.diff(tag[shared]) != 0]
+        before = (extents[shared].cumsum() - extents[shared])[new_tag]
+        part = np.repeat(before // part_bytes, np.diff(np.r_[np.flatnonzero(new_tag), len(shared)]))
+        found = []
+        for own in np.split(shared, np.flatnonzero(np.diff(part)) + 1):
+            found.append(covered_spans(ids[own], starts[own].astype(np.int64), sizes[own], data[spread(offsets[own], extents[own])], length))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def merge(groups: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for spans in groups:
