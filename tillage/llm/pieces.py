@@ -180,10 +180,10 @@ def best_pieces(parts: list[str], model: PieceModel) -> list[bytes]:
 
 
 class PieceEncoder:
-    """Encodes texts; remembers the pieces of up to ``memory`` distinct parts."""
+    """Encodes texts; remembers the pieces of up to ``memory`` distinct parts, searched ``at_once`` at a time."""
 
-    def __init__(self, model: PieceModel, memory: int = 300_000):
-        self.model, self.memory, self.known = model, memory, {}
+    def __init__(self, model: PieceModel, memory: int = 200_000, at_once: int = 10_000):
+        self.model, self.memory, self.at_once, self.known = model, memory, at_once, {}
         self.find = re.compile(model.parts, re.DOTALL).findall
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -192,8 +192,9 @@ class PieceEncoder:
         if len(self.known) + len(needed) > self.memory:
             self.known = {}
         new = [p for p in needed if p not in self.known]
-        if new:
-            self.known.update(zip(new, best_pieces(new, self.model), strict=True))
+        for i in range(0, len(new), self.at_once):
+            parts_now = new[i : i + self.at_once]
+            self.known.update(zip(parts_now, best_pieces(parts_now, self.model), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
 
@@ -202,7 +203,7 @@ def decode(ids: np.ndarray, surfaces: list[bytes]) -> str:
     return text[1:] if text.startswith(" ") else text
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", batch_chars: int = 2_000_000) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", batch_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with ``piece_ids``, ``n_pieces`` and ``round_trip``: whether decoding the ids gives
     back the text.  Columns of these names are replaced."""
     shared = Shared(docs.sparkSession, model)
