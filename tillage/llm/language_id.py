@@ -150,9 +150,12 @@ def predict_texts(texts: list[str | None], models: LanguageModels) -> pd.DataFra
 
 def slices_by_length(texts: pd.Series, most: int) -> Iterator[slice]:
     """Consecutive slices of about ``most`` characters, at least one text each."""
-    ends = texts.str.len().fillna(0).to_numpy().cumsum()
-    start = 0
-    while start < len(texts):
+    return slices_of(texts.str.len().fillna(0).to_numpy(), most)
+
+
+def slices_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    ends, start = sizes.cumsum(), 0
+    while start < len(sizes):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
         yield slice(start, stop)

@@ -21,11 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.language_id import slices_by_length
+from tillage.llm.language_id import slices_of
 from tillage.llm.shared import Shared
 
 MARKER = "▁"
@@ -208,17 +210,22 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ba
     back the text.  Columns of these names are replaced."""
     shared = Shared(docs.sparkSession, model)
 
-    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode_slice(texts: pa.Array, encoder: PieceEncoder) -> pa.Array:
+        part = texts.to_pylist()
+        ids = encoder.encode([t or "" for t in part])
+        same = [None if t is None else decode(x, encoder.model.surfaces) == t for t, x in zip(part, ids, strict=True)]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=texts.is_null())
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(shared.value)
         for texts in batches:
-            ids, same = [], []
-            for s in slices_by_length(texts, batch_chars):
-                part = list(texts.iloc[s])
-                found = encoder.encode([t or "" for t in part])
-                ids += [None if t is None else x for t, x in zip(part, found, strict=True)]
-                same += [None if t is None else decode(x, shared.value.surfaces) == t for t, x in zip(part, found, strict=True)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=object)})
+            sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+            parts = [encode_slice(texts.slice(s.start, s.stop - s.start), encoder) for s in slices_of(sizes, batch_chars)]
+            yield pa.concat_arrays(parts) if parts else encode_slice(texts, encoder)
 
     encoded = docs.withColumn("__pieces", encode(F.col(text_col)))
     return encoded.withColumns({
