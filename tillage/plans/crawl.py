@@ -113,11 +113,16 @@ def crawl_host_rules(spark: SparkSession, base_dir: str, suffixes: Sequence[str]
 
 def crawl_canonical_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity, canonical form, fetch count and variant count of every distinct URL."""
-    from pyspark.sql import Window
     per_url = fetches(spark, base_dir).groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
     canon = per_url.select("url", urls.url_is_valid(F.col("url")).alias("valid"),
                            urls.canonical_url(F.col("url")).alias("canonical"), "n_fetches")
-    return canon.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy("canonical")))
+    # All invalid URLs share the NULL canonical form; their count is spread over several join keys.
+    spread = 64
+    invalid = F.concat(F.lit("invalid "), F.pmod(F.xxhash64("url"), F.lit(spread)).cast("string"))
+    keys = F.when(F.col("c").isNull(), F.transform(F.sequence(F.lit(0), F.lit(spread - 1)), lambda i: F.concat(F.lit("invalid "), i.cast("string"))))
+    variants = (canon.groupBy(F.col("canonical").alias("c")).agg(F.count(F.lit(1)).alias("n_variants"))
+                .select(F.explode(F.coalesce(keys, F.array("c"))).alias("key"), "n_variants"))
+    return canon.join(variants, F.coalesce("canonical", invalid) == F.col("key")).select(*canon.columns, "n_variants")
 
 
 def is_redirect(status: Column, location: Column) -> Column:
@@ -210,7 +215,7 @@ def profile_blocks(docs: DataFrame, text_col: str, key: str, blocks: DataFrame)
 def decoded_utf8_bodies(df: DataFrame) -> DataFrame:
     """Bodies that are valid UTF-8 (a leading byte-order mark removed), decoded."""
     bom = F.hex(F.substring("body", 1, 3)) == "EFBBBF"
-    raw = F.when(bom, F.substring("body", 4, 2_000_000_000)).otherwise(F.col("body"))
+    raw = F.when(bom, F.substr("body", F.lit(4))).otherwise(F.col("body"))
     staged = df.where(F.col("body").isNotNull() & (F.length("body") > 0)).select("fetch_id", raw.alias("raw"))
     valid = staged.where(F.is_valid_utf8(F.col("raw").cast("string")) & (F.length("raw") > 0))
     return valid.select("fetch_id", F.col("raw").cast("string").alias("text"))

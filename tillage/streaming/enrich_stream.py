@@ -23,8 +23,10 @@ def start_enrichment_stream(spark: SparkSession, events_dir: str, schema, cache:
               .parquet(events_dir).dropDuplicates(["event_id"]))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the answer reads it once per route
         responses = respond(enrich.with_params(batch), cache, observations).select(*RESPONSE_COLUMNS)
         responses.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = events.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
