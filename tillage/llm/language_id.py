@@ -163,7 +163,7 @@ def slices_of(sizes: np.ndarray, most: int) -> Iterator[slice]:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = 5,
-                  texts_per_language: int = 1500, false_rejections: float = 0.001, allowance: float = 1.0) -> LanguageModels:
+                  texts_per_language: int = 1000, false_rejections: float = 0.001, allowance: float = 1.0) -> LanguageModels:
     """Learns one model for each value of ``lang_col``.
 
     A fifth of the sample calibrates the limits: per language, the cross-entropy that a share of
@@ -199,7 +199,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text", batch_chars: int = 4_000_000) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text", batch_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (share of the likelihood among the languages),
     ``accepted`` and ``cross_entropy`` (nats per letter); columns of these names are replaced."""
     if not models.models:
