@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,8 @@ def seeded_key(seed: int | str, *parts: Column) -> Column:
 
 def one_of(col: Column, values: Iterable[str]) -> Column:
     return col.isin(list(values))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
