@@ -132,19 +132,21 @@ def is_redirect(status: Column, location: Column) -> Column:
 def fetch_index(df: DataFrame) -> DataFrame:
     """The fetch row that answers a URL: latest fetched_at, then greatest fetch_id."""
     latest = F.max(F.struct("fetched_at", "fetch_id", "status_code", F.col("headers")["location"].alias("location")))
-    return df.groupBy("url").agg(latest.alias("r")).select(
-        "url", F.col("r.status_code").alias("status_code"), F.col("r.location").alias("location"))
+    return df.groupBy("url").agg(latest.alias("r")).select("url", "r.status_code", "r.location", F.col("r.fetch_id").alias("answer_id"))
 
 
-def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
-    """Follow recorded redirects from every redirect row to its final URL.
+def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS, starts: DataFrame | None = None) -> DataFrame:
+    """Follow recorded redirects from every redirect row, of ``starts`` if given, to its final URL.
+
+    Columns: ``fetch_id``, ``final_url``, ``hops``, ``final_status``, ``error``, and ``final_fetch_id``, the
+    fetch that answered at the end.
 
     Each hop is one join of the still-open chains with the URL index, so the work per hop shrinks
     as chains finish.  The index is checkpointed once and every hop's chains are checkpointed, so
     a hop never recomputes earlier hops and a lost executor only repeats the current hop.
     """
     index = fetch_index(df).checkpoint()
-    starts = df.where(is_redirect(F.col("status_code"), F.col("headers")["location"])).select(
+    starts = (df if starts is None else starts).where(is_redirect(F.col("status_code"), F.col("headers")["location"])).select(
         "fetch_id", F.col("url").alias("current"), F.col("headers")["location"].alias("location"),
         F.array(F.col("url")).alias("visited"), F.lit(0).alias("hops"))
     done = []
@@ -165,7 +167,7 @@ def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame
             "fetch_id", F.col("target").alias("final_url"), F.col("hops").cast("int"),
             F.when(F.col("_o") == "final", F.col("status_code")).alias("final_status"),
             F.when(F.col("_o") == "loop", F.lit("loop")).when(F.col("_o") == "too_many", F.lit("too_many_redirects"))
-            .alias("error")))
+            .alias("error"), F.when(F.col("_o") == "final", F.col("answer_id")).alias("final_fetch_id")))
         open_ = staged.where(F.col("_o") == "open").select(
             "fetch_id", F.col("target").alias("current"), "location",
             F.concat("visited", F.array("target")).alias("visited"), "hops")
@@ -178,7 +180,8 @@ def resolve_redirects(df: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame
 
 
 def crawl_redirect_resolution(spark: SparkSession, base_dir: str, max_hops: int = MAX_REDIRECTS) -> DataFrame:
-    return resolve_redirects(fetches(spark, base_dir), max_hops)
+    """The end of every redirect: URL, hops, status, and whether it loops or never ends."""
+    return resolve_redirects(fetches(spark, base_dir), max_hops).drop("final_fetch_id")
 
 
 def read_unicode_blocks(spark: SparkSession, path: str) -> DataFrame:
