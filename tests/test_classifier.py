@@ -42,3 +42,10 @@ def test_learns_planted_signal_and_resumes(spark, scratch):
                                                             batch_size=32).collect()}
     assert sorted(out) == [1, 2, 3, 4]
     assert out[4].test_accuracy > 0.8 and out[4].test_nll < out[1].test_nll
+
+
+def test_shards_of_any_size_and_rows_without_values(spark, scratch):
+    rows = [(0, i + 1, [float(i % 2), 1.0], i % 2) for i in range(50)] + [(2, 1, [1.0, 1.0], 1), (2, 2, None, 1), (2, 3, [1.0, 0.0], None)]
+    df = spark.createDataFrame(rows, "shard int, rank_in_shard long, features array<double>, label int")
+    report = classifier.train_classifier(spark, df, df, [2, 3, 2], scratch, epochs=1, batch_size=20).first()
+    assert report.test_nll > 0 and (report.test_accuracy * 51) == pytest.approx(round(report.test_accuracy * 51))

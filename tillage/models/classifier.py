@@ -1,20 +1,22 @@
 """Image classifier trained by synchronous data-parallel SGD.
 
-The network is a small multilayer perceptron ending in log-softmax over the classes.  Each step
-is one Spark job: every shard's current batch computes NumPy gradient sums of the negative
-log-likelihood inside its tasks, Spark adds them up, and the driver applies SGD with momentum to
-the parameter vector (whose size is fixed by the layer widths).  After every epoch the parameters
-and momentum are saved, and a restarted run resumes from the last saved epoch.
+The network is a small multilayer perceptron ending in log-softmax over the classes.  An epoch is one
+barrier stage with a task for each shard.  At every step the tasks exchange the gradient sums of their
+batches and apply the same update of SGD with momentum, so all hold the same parameters, whose number
+the layer widths fix.  A shard's rows stream through its task in order.  After every epoch the
+parameters and momentum are saved, and a restarted run resumes from the last saved epoch.
 """
 
 from __future__ import annotations
 
+import base64
 import sys
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import BarrierTaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,37 +85,65 @@ def nll_gradient_sums(p: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: Sequen
     return flat, float(-lp[np.arange(n), y].sum()), int((lp.argmax(1) == y).sum())
 
 
-def _sums(spark: SparkSession, rows: DataFrame, params: np.ndarray, sizes: Sequence[int], with_grad: bool):
+def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of ``size`` rows, in order, from frames of any length."""
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None else pd.concat([rest, frame])
+        while len(rest) >= size:
+            yield _arrays(rest.iloc[:size])
+            rest = rest.iloc[size:]
+    if rest is not None and len(rest):
+        yield _arrays(rest)
+
+
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack(rows["features"].to_numpy()), rows["label"].to_numpy(int)
+
+
+def train_epoch(spark: SparkSession, train: DataFrame, params: np.ndarray, velocity: np.ndarray, sizes: Sequence[int],
+                n_shards: int, steps: int, batch_size: int, rate: float, momentum: float) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the shards in ``steps`` common steps; returns the parameters and the momentum after it.
+
+    A shard that runs out of rows adds nothing to the remaining steps.
+    """
+    shared = spark.sparkContext.broadcast((params, velocity))
+
+    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context = BarrierTaskContext.get()
+        p, v = shared.value
+        batches = _batches(frames, batch_size)
+        for _ in range(steps):
+            own = np.zeros(len(p) + 1)
+            batch = next(batches, None)
+            if batch is not None:
+                own = np.append(nll_gradient_sums(p, *batch, sizes)[0], len(batch[1]))
+            everyone = context.allGather(base64.b64encode(own.tobytes()).decode())
+            total = sum(np.frombuffer(base64.b64decode(text)) for text in everyone)
+            if total[-1] > 0:
+                v = momentum * v + total[:-1] / total[-1]
+                p = p - rate * v
+        if context.partitionId() == 0:
+            yield pd.DataFrame({"params": [p], "velocity": [v]})
+
+    shards = train.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("rank_in_shard").select("features", "label")
+    after = shards.mapInPandas(task, "params array<double>, velocity array<double>", barrier=True).collect()[0]
+    return np.array(after.params), np.array(after.velocity)
+
+
+def evaluate(spark: SparkSession, rows: DataFrame, params: np.ndarray, sizes: Sequence[int]) -> tuple[float, float]:
+    """Mean negative log-likelihood and accuracy."""
     shared = spark.sparkContext.broadcast(params)
-    width = len(params)
-
-    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = shared.value
-        g, nll, hits, n = np.zeros(width), 0.0, 0, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy())
-            y = pdf["label"].to_numpy().astype(int)
-            if with_grad:
-                gi, li, hi = nll_gradient_sums(p, x, y, sizes)
-                g += gi
-            else:
-                lp = log_probs(p, x, sizes)
-                li, hi = float(-lp[np.arange(len(y)), y].sum()), int((lp.argmax(1) == y).sum())
-            nll, hits, n = nll + li, hits + hi, n + len(y)
-        yield pd.DataFrame({"g": [g.tolist() if with_grad else []], "nll": [nll], "hits": [hits], "n": [n]})
-
-    parts = rows.select("features", "label").mapInPandas(task, "g array<double>, nll double, hits long, n long")
-    totals = parts.agg(F.sum("nll").alias("nll"), F.sum("hits").alias("hits"), F.sum("n").alias("n")).collect()[0]
-    grad = None
-    if with_grad:
-        reduced = (parts.select(F.posexplode("g").alias("i", "gi")).groupBy("i").agg(F.sum("gi").alias("gi")).collect())
-        grad = np.zeros(width)
-        for r in reduced:
-            grad[r.i] = r.gi
-    shared.unpersist()
-    return grad, totals.nll or 0.0, totals.hits or 0, totals.n or 0
+
+    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                x, y = _arrays(frame)
+                lp = log_probs(shared.value, x, sizes)
+                yield pd.DataFrame({"nll": -lp[np.arange(len(y)), y], "hit": (lp.argmax(1) == y).astype(float)})
+
+    means = rows.select("features", "label").mapInPandas(task, "nll double, hit double").agg(F.avg("nll"), F.avg("hit")).first()
+    return (float("nan"), float("nan")) if means[0] is None else (means[0], means[1])
 
 
 def train_classifier(spark: SparkSession, train: DataFrame, test: DataFrame, sizes: Sequence[int], model_dir: str,
@@ -122,27 +152,24 @@ def train_classifier(spark: SparkSession, train: DataFrame, test: DataFrame, siz
     """Train on ``train(shard, rank_in_shard, features, label)``; evaluate ``test(features, label)``.
 
     Returns one row per epoch: ``epoch, test_nll, test_accuracy``.  The learning rate is scaled by
-    the shard count, as synchronous data-parallel training does.
+    the shard count, as synchronous data-parallel training does.  Rows without features or label are
+    left out.  The cluster needs a free core for each shard.
     """
-    staged = train.withColumn("step", ((F.col("rank_in_shard") - 1) / batch_size).cast("int")).cache()
-    steps = (staged.agg(F.max("step")).collect()[0][0] or 0) + 1
-    rate = lr * n_shards
-    start, params, velocity = 0, init_params(sizes, seed), None
+    train, test = train.dropna(subset=["features", "label"]), test.dropna(subset=["features", "label"])
+    start, params = 0, init_params(sizes, seed)
+    velocity = np.zeros_like(params)
     if path_exists(spark, f"{model_dir}/epochs"):
         saved = spark.read.parquet(f"{model_dir}/epochs").orderBy(F.col("epoch").desc()).limit(1).collect()
         if saved:
             start, params, velocity = saved[0].epoch, np.array(saved[0].params), np.array(saved[0].velocity)
-    velocity = np.zeros_like(params) if velocity is None else velocity
+    if start < epochs:
+        train.select("shard", "rank_in_shard", "features", "label").write.mode("overwrite").parquet(f"{model_dir}/examples")
+        train = spark.read.parquet(f"{model_dir}/examples")
+        steps = ceil((train.agg(F.max("rank_in_shard")).first()[0] or 0) / batch_size)
     for epoch in range(start + 1, epochs + 1):
-        for step in range(steps):
-            batch = staged.where(F.col("step") == step)
-            grad, _, _, n = _sums(spark, batch, params, sizes, True)
-            if n:
-                velocity = momentum * velocity + grad / n
-                params = params - rate * velocity
-        _, nll, hits, n = _sums(spark, test, params, sizes, False)
-        spark.createDataFrame([(epoch, nll / max(n, 1), hits / max(n, 1), params.tolist(), velocity.tolist())],
+        params, velocity = train_epoch(spark, train, params, velocity, sizes, n_shards, steps, batch_size, lr * n_shards, momentum)
+        nll, accuracy = evaluate(spark, test, params, sizes)
+        spark.createDataFrame([(epoch, float(nll), float(accuracy), params.tolist(), velocity.tolist())],
                               "epoch int, test_nll double, test_accuracy double, params array<double>, velocity array<double>") \
             .write.mode("append").parquet(f"{model_dir}/epochs")
-    staged.unpersist()
     return spark.read.parquet(f"{model_dir}/epochs").select("epoch", "test_nll", "test_accuracy")
