@@ -89,8 +89,8 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     word frequency to compare with.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    model, words = pitman_yor.fit_model(docs.where(~F.coalesce(text_bucket("doc_id") == 1, F.lit(False))).select("text"))
-    scored = pitman_yor.score_texts(docs, model, words)
+    model = pitman_yor.fit_model(docs.where(~F.coalesce(text_bucket("doc_id") == 1, F.lit(False))).select("text"))
+    scored = pitman_yor.score_texts(docs, model)
     return scored.select("doc_id", F.coalesce(text_bucket("doc_id") == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
