@@ -1,4 +1,4 @@
-"""Corpus jobs ``job(spark, base_dir)`` over the tables ``documents``, ``benchmark`` and ``pages``."""
+"""Corpus jobs ``job(spark, base_dir)`` over the tables ``documents``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, exact_dedup, html_text, language_id, pieces, pitman_yor, repeats, sharding, simhash, token_count
+from tillage.llm import decontaminate, exact_dedup, html_text, language_id, pieces, pitman_yor, repeats, sharding, simhash, token_count, whitening
 from tillage.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -102,3 +102,8 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     found = repeats.remove_repeats(docs)
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
