@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm import decontaminate, exact_dedup, html_text, language_id, pieces, pitman_yor, repeats, sharding, simhash, token_count, whitening
+from tillage.llm import decontaminate, exact_dedup, html_text, language_id, pieces, pitman_yor, repeats, secret_scan, sharding, simhash, token_count, whitening
 from tillage.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -107,3 +107,11 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first 32 whitened components of every embedding."""
     return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a hash of what the rules find, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
+    listed = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = (F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed("found"), 256).alias("base_sha256"), listed("spans").alias("spans"))
