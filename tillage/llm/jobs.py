@@ -113,5 +113,5 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts and a hash of what the rules find, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
     listed = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = (F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS)
-    return found.select("doc_id", *counts, F.sha2(listed("found"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(listed("found"), 256).alias("base_sha256"), listed("spans").alias("spans"))
