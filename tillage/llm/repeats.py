@@ -182,7 +182,7 @@ def _unpack(packed: bytes) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 2_000_000, bucket_bytes: int = 8_000_000, part_bytes: int = 2_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, batch_bytes: int = 1_000_000, bucket_bytes: int = 4_000_000, part_bytes: int = 1_000_000) -> DataFrame:
     """Columns ``id`` and ``spans`` (merged, in bytes) for the ``id`` and ``text`` columns of ``docs``."""
     held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-held // bucket_bytes))
