@@ -1,14 +1,14 @@
 """Benchmark decontamination with an FM-index for each shard of training documents.
 
 Test items are cut into phrases of ``phrase_words`` consecutive words; an item with fewer words is
-one phrase.  Executors index the documents shard by shard, an Arrow batch being a shard: a suffix
+one phrase.  Executors index the documents in shards of about ``shard_chars`` characters: a suffix
 array gives the Burrows-Wheeler transform, wavelet-tree levels answer its rank queries, and backward
 search finds all phrases together.  Occurrences are located from sampled suffix positions, and the
 spans that they cover are merged per document.
 
 Only runs of words that the test items use, as long as the shortest phrase, are indexed: any other
-word ends every match.  The phrases are broadcast; ``max_phrase_bytes`` bounds them, and a larger test
-set has to be given in several calls.
+word ends every match.  The phrases are broadcast in parts of about ``part_bytes``, and each shard is
+searched for one part after another, so the test set may have any size.
 
 Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lower-cased.
 
@@ -19,12 +19,14 @@ that repeat an item id count as one item; a NULL item id is reported as the empt
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillage.llm.language_id import slices_by_length
 from tillage.llm.shared import Shared
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -78,7 +80,8 @@ class FMIndex:
         self.last = text[order - 1]
         self.smaller = np.r_[0, np.bincount(text).cumsum()]
         self.sampled = order % sample_every == 0
-        self.position = order
+        self.samples_before = np.r_[0, self.sampled.cumsum()].astype(np.int32)
+        self.position = order[self.sampled]
         self.levels = []
         column = self.last
         for bit in reversed(range(int(text.max()).bit_length())):
@@ -118,76 +121,81 @@ class FMIndex:
             rows[live] = self.smaller[symbols] + self.rank(symbols, rows[live])
             steps[live] += 1
             live = live[~self.sampled[rows[live]]]
-        return self.position[rows] + steps
+        return self.position[self.samples_before[rows]] + steps
 
 
-def match_shard(texts: list[str | None], phrases: Phrases) -> pd.DataFrame:
-    """Counts, matching items and removal spans of each document of one shard."""
+def occurrences(words: list[list[bytes]], first: np.ndarray, phrases: Phrases) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, places (among all words of the shard) and items of the phrases that occur.
+
+    ``first``: where the words of each document begin."""
+    if not phrases.by_length or not first[-1]:
+        return
     get = phrases.symbols.get
-    ids = []
-    for text in texts:
-        words = words_of(text)
-        ids.append(np.fromiter((get(w, OUTSIDE) for w in words), np.int32, len(words)))
-    counts = np.array([len(x) for x in ids], np.int64)
-    first = np.r_[0, counts.cumsum()]
-    out = pd.DataFrame({"n_words": counts, "n_hit": 0, "items": [[] for _ in texts], "removal_spans": [[] for _ in texts]})
-    words = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-    if not phrases.by_length or not len(words):
-        return out
-    known = words != OUTSIDE
+    symbols = np.fromiter((get(w, OUTSIDE) for own in words for w in own), np.int32, first[-1])
+    known = symbols != OUTSIDE
     begins = known & ~np.r_[False, known[:-1]]
-    begins[first[:-1][counts > 0]] |= known[first[:-1][counts > 0]]
+    starts = first[:-1][np.diff(first) > 0]
+    begins[starts] |= known[starts]
     run = begins.cumsum()
     long = np.bincount(run[known], minlength=run[-1] + 1) >= min(phrases.by_length)
     places = np.flatnonzero(known & long[run])
     if not len(places):
-        return out
+        return
     gap = np.cumsum(begins[places])  # one separator before each run
     source = np.full(len(places) + gap[-1] + 1, -1)
     source[np.arange(len(places)) + gap] = places
-    text = np.where(source >= 0, words[source], OUTSIDE).astype(np.int64)
+    text = np.where(source >= 0, symbols[source], OUTSIDE).astype(np.int64)
     text[-1] = 0
     index = FMIndex(text)
-
-    edges, pairs = np.zeros(len(words) + 1, np.int64), []
     for size, (rows, owners) in phrases.by_length.items():
         low, high = index.search(rows)
         occurring = np.flatnonzero(high > low)
         times = (high - low)[occurring]
         offset = np.arange(times.sum()) - np.repeat(times.cumsum() - times, times)
-        at = source[index.locate(np.repeat(low[occurring], times) + offset)]
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + size, -1)
-        doc = np.searchsorted(first, at, side="right") - 1
-        pairs.append(np.unique(np.stack([doc, np.repeat(owners[occurring], times)], axis=1), axis=0))
+        yield size, source[index.locate(np.repeat(low[occurring], times) + offset)], np.repeat(owners[occurring], times)
+
+
+def match_shard(texts: list[str | None], parts: Iterable[Phrases]) -> pd.DataFrame:
+    """Counts, matching items and removal spans of each document of one shard."""
+    words = [words_of(text) for text in texts]
+    counts = np.array([len(x) for x in words], np.int64)
+    first = np.r_[0, counts.cumsum()]
+    edges, items = np.zeros(first[-1] + 1, np.int64), [set() for _ in texts]
+    for phrases in parts:
+        for size, at, owners in occurrences(words, first, phrases):
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + size, -1)
+            doc = np.searchsorted(first, at, side="right") - 1
+            for i, item in np.unique(np.stack([doc, owners], axis=1), axis=0):
+                items[i].add(phrases.names[item])
     covered = edges[:-1].cumsum() > 0
-    doc_of = np.repeat(np.arange(len(texts)), counts)
-    out["n_hit"] = np.bincount(doc_of[covered], minlength=len(texts))
-    for doc, item in np.unique(np.concatenate(pairs), axis=0):
-        out.at[doc, "items"].append(phrases.names[item])
-    for doc in np.flatnonzero(out["n_hit"]):
+    hits = np.bincount(np.repeat(np.arange(len(texts)), counts)[covered], minlength=len(texts))
+    removed: list[list[dict[str, int]]] = [[] for _ in texts]
+    for doc in np.flatnonzero(hits):
         spans = [m.span() for m in WORD_IN_TEXT.finditer(texts[doc])]
         change = np.flatnonzero(np.diff(np.r_[False, covered[first[doc] : first[doc + 1]], False].astype(np.int8)))
-        out.at[doc, "removal_spans"] = [{"start": spans[a][0], "end": spans[b - 1][1]} for a, b in zip(change[::2], change[1::2], strict=True)]
-    return out
+        removed[doc] = [{"start": spans[a][0], "end": spans[b - 1][1]} for a, b in zip(change[::2], change[1::2], strict=True)]
+    return pd.DataFrame({"n_words": counts, "n_hit": hits, "items": pd.Series([sorted(i) for i in items], dtype=object), "removal_spans": pd.Series(removed, dtype=object)})
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text", phrase_words: int = 13, contaminated_one_in: int = 20,
-                       max_phrase_bytes: int = 1 << 28) -> DataFrame:
+                       part_bytes: int = 1 << 24, shard_chars: int = 2_000_000) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` (words inside an occurring phrase), ``items`` (ids whose
     phrases occur), ``removal_spans`` (merged character spans) and ``contaminated`` (at least
     one in ``contaminated_one_in`` words is hit).  Columns of these names are replaced."""
     name = F.coalesce(F.col(item_col).cast("string"), F.lit(""))
     items = benchmark.select(name.alias("name"), F.col(item_text_col).alias("text"))
     held = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if held > max_phrase_bytes:
-        raise ValueError(f"test items hold {held} bytes; split them into calls of at most {max_phrase_bytes}")
-    phrases = Shared(docs.sparkSession, Phrases([tuple(r) for r in items.collect()], phrase_words))
+    count = max(1, -(-held // part_bytes))
+    part = F.pmod(F.xxhash64("name"), F.lit(count))
+    parts = [Shared(docs.sparkSession, Phrases([tuple(r) for r in items.where(part == k).collect()], phrase_words)) for k in range(count)]
 
     @F.pandas_udf(HITS)
-    def match(texts: pd.Series) -> pd.DataFrame:
-        return match_shard(list(texts), phrases.value)
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = [match_shard(list(texts.iloc[s]), (p.value for p in parts)) for s in slices_by_length(texts, shard_chars)]
+            yield pd.concat(found, ignore_index=True) if found else match_shard([], [])
 
     matched = docs.withColumn("__match", match(F.col(text_col)))
     hit = F.col("__match.n_hit")
