@@ -108,8 +108,8 @@ def test_simhash_groups_match_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(brute_components(prints, 2).values())
 
 
-@pytest.mark.parametrize("crowded", [4096, 3])
-def test_links_connect_fingerprints_within_the_distance(spark, crowded):
+@pytest.mark.parametrize("crowded, distance", [(4096, 2), (3, 2), (3, 1), (3, 0), (4096, 1)])
+def test_links_connect_fingerprints_within_the_distance(spark, crowded, distance):
     rng = random.Random(3)
     values = set()
     for _ in range(12):
@@ -120,14 +120,14 @@ def test_links_connect_fingerprints_within_the_distance(spark, crowded):
                 value ^= 1 << rng.randrange(64)
     prints = {i: v for i, v in enumerate(sorted(values))}
     frame = spark.createDataFrame([(int(np.uint64(v).view(np.int64)),) for v in prints.values()], "print long")
-    links = [(int(np.int64(r["a"]).view(np.uint64)), int(np.int64(r["b"]).view(np.uint64))) for r in simhash.link_fingerprints(frame, 2, crowded).collect()]
-    assert all((a ^ b).bit_count() <= 2 for a, b in links)
+    links = [(int(np.int64(r["a"]).view(np.uint64)), int(np.int64(r["b"]).view(np.uint64))) for r in simhash.link_fingerprints(frame, distance, crowded).collect()]
+    assert all((a ^ b).bit_count() <= distance for a, b in links)
     number = {v: i for i, v in prints.items()}
     label = {i: i for i in prints}
     for _ in prints:
         for a, b in links:
             label[number[a]] = label[number[b]] = min(label[number[a]], label[number[b]])
-    assert label == brute_components(prints, 2)
+    assert label == brute_components(prints, distance)
 
 
 def brute_contamination(text, items, size=13):
@@ -144,14 +144,15 @@ def brute_contamination(text, items, size=13):
     return len(words), len(hit), sorted(names)
 
 
-def test_contamination_matches_word_by_word_search(spark):
+@pytest.mark.parametrize("limits", [{}, {"part_bytes": 40, "shard_chars": 100}])
+def test_contamination_matches_word_by_word_search(spark, limits):
     rng = random.Random(9)
     words = lambda n: " ".join(rng.choices(["aa", "b", "Ü", "d", "1", "zz", "日"], k=n))
     items = [("1", words(30)), ("10", words(14)), ("2", words(5)), ("3", None), ("4", "?!"), ("5", words(13)), ("1", words(13))]
     texts = [None, "", "..", words(12), items[0][1].upper(), "x, " + items[5][1].replace(" ", "... ") + " x"]
     texts += [f"{words(40)} {items[1][1]} foreign {items[0][1][5:]} {items[6][1]}" for _ in range(20)] + [items[0][1]] * 5
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("items", F.lit("clash"))
-    found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    found = decontaminate.find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"), **limits).collect()
     for r in found:
         n, hit, names = brute_contamination(texts[r["doc_id"]], items)
         assert (r["n_words"], r["n_hit"], sorted(r["items"])) == (n, hit, names)

@@ -167,7 +167,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, crowded: int = 4
     found = stored(replicas.mapInArrow(compare, "crowded boolean, a long, b long"), "anchor-links")
     # At most 65 fingerprints are within one bit of a word, so these sets are small.
     near = found.where("crowded").groupBy("a").agg(F.collect_set("b").alias("members")).where(F.size("members") > 1)
-    regrouped = near.select(F.array_min("members").alias("a"), F.explode("members").alias("b")).where("a <> b")
+    if max_distance < 2:  # members can be two bits apart, but are within one bit of the word itself
+        near = near.where(F.array_contains("members", F.col("a")) & F.lit(max_distance == 1))
+    hub = F.col("a") if max_distance < 2 else F.array_min("members")
+    regrouped = near.select(hub.alias("a"), F.explode("members").alias("b")).where("a <> b")
     return found.where("not crowded").select("a", "b").unionByName(regrouped)
 
 
