@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.functions import urls
+from tillage.operators import host_rules
+from tillage.session import job_folder
 from tillage.tables import read_table
 
 REDIRECT_CODES = (301, 302, 303, 307, 308)
@@ -111,6 +113,17 @@ def crawl_host_rules(spark: SparkSession, base_dir: str, suffixes: Sequence[str]
     return apply_host_rules(fetches(spark, base_dir), suffixes, cidrs, keep).select("fetch_id", "url", "host")
 
 
+def crawl_failure_blocks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the crawl with rules that block a failing host or network for a week.
+
+    Shows for each fetch the latest rule that would have stopped it; the rules are written under ``out_dir``."""
+    fetched = fetches(spark, base_dir).select("fetch_id", "fetched_at", "status_code", urls.url_host(F.col("url")).alias("host"))
+    target = f"{out_dir or job_folder(spark, 'failure-blocks')}/rules"
+    rules = host_rules.failure_rules(fetched)
+    rules.write.mode("overwrite").parquet(target)
+    return host_rules.blocked_fetches(fetched, spark.read.schema(rules.schema).parquet(target))
+
+
 def crawl_canonical_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity, canonical form, fetch count and variant count of every distinct URL."""
     per_url = fetches(spark, base_dir).groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
