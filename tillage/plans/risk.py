@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillage.functions.columns import column_types
@@ -62,3 +62,41 @@ FROM (SELECT * FROM card_txn QUALIFY row_number() OVER (PARTITION BY transaction
 LEFT JOIN (SELECT * FROM identities QUALIFY row_number() OVER (
            PARTITION BY transactionid ORDER BY file_name DESC, line_no DESC) = 1) i ON t.transactionid = i.transactionid
 """
+
+
+DAY, WEEK = 86_400, 604_800
+
+
+def card_history(transactions: DataFrame) -> DataFrame:
+    """Number and sum of each card's transactions in the day and the week before, and the time since its last one.
+
+    A transaction joins the windows of its own week and of the next, so a card of any size is spread over its
+    weeks.  What lies further back matters only for the last transaction, which is carried from week to week."""
+    rows = transactions.select("transactionid", "card1", "transactiondt", F.nanvl("transactionamt", F.lit(0.0)).alias("amount")).dropDuplicates(["transactionid"])
+    week = F.floor(F.col("transactiondt") / WEEK)
+    seen = rows.withColumn("week", F.explode(F.array(week, week + 1))).withColumn("own", F.col("week") == week)
+    span = lambda seconds: Window.partitionBy("card1", "week").orderBy("transactiondt").rangeBetween(seconds, -1)
+    counted = seen.select(
+        "*", *[f.alias(f"{name}_{days}d") for days, seconds in ((1, DAY), (7, WEEK)) for name, f in (
+            ("n", F.count("amount").over(span(-seconds))), ("amount", F.coalesce(F.sum("amount").over(span(-seconds)), F.lit(0.0))))],
+        F.max("transactiondt").over(span(Window.unboundedPreceding)).alias("latest")).where("own")
+    weeks = rows.groupBy("card1", week.alias("week")).agg(F.max("transactiondt").alias("last"))
+    carried = weeks.select("card1", "week", F.max("last").over(Window.partitionBy("card1").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    return counted.join(carried, ["card1", "week"]).select(
+        "transactionid", "n_1d", "amount_1d", "n_7d", "amount_7d", (F.col("transactiondt") - F.greatest("latest", "carried")).alias("seconds_since_last"))
+
+
+def card_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recent activity of the card behind every transaction."""
+    return card_history(read_table(spark, base_dir, "card_txn"))
+
+
+# Reference SQL (DuckDB): recent activity of each card, over all its transactions at once.
+CARD_HISTORY_SQL = """
+WITH t AS (SELECT DISTINCT transactionid, card1, transactiondt, CASE WHEN isnan(transactionamt) THEN 0 ELSE transactionamt END AS amount FROM card_txn)
+SELECT transactionid, count(*) OVER d AS n_1d, coalesce(sum(amount) OVER d, 0) AS amount_1d, count(*) OVER w AS n_7d,
+       coalesce(sum(amount) OVER w, 0) AS amount_7d, transactiondt - max(transactiondt) OVER h AS seconds_since_last
+FROM t WINDOW d AS (PARTITION BY card1 ORDER BY transactiondt RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING),
+              w AS (PARTITION BY card1 ORDER BY transactiondt RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING),
+              h AS (PARTITION BY card1 ORDER BY transactiondt RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
