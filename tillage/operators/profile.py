@@ -69,14 +69,15 @@ def fit_medians_approx(df: DataFrame, cols: Sequence[str], relative_error: float
     return df.sparkSession.createDataFrame(rows, "column_name string, n_values long, median double")
 
 
-def fit_medians_exact(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
+def fit_medians_exact(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, default: float | None = None) -> DataFrame:
     """Exact lower median per column: the smallest m with at least half the values <= m.
 
     Distributed selection that never holds a whole column in one task: one pass finds, per column,
     the value count and an approximate bracket around the middle rank; a second pass counts values
     below the bracket and the distinct values inside it (a small share of the column), and a window
     over the bracketed values picks the exact one.  Columns whose bracket missed the middle rank
-    are recomputed with an open bracket.
+    are recomputed with an open bracket.  A column without any value gets ``default``; without a
+    default it raises an error naming it.
     """
     cols = list(cols)
     spread = min(0.5, 3.0 / accuracy)
@@ -92,17 +93,20 @@ def fit_medians_exact(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
             .select("column_name", "n_values", F.col("b")[0].cast("double").alias("lo"),
                     F.col("b")[1].cast("double").alias("hi"))
             .collect())
-    _check_counts(rows)
+    if default is None:
+        _check_counts(rows)
+    empty = [(r["column_name"], 0, default) for r in rows if not r["n_values"]]
+    rows = [r for r in rows if r["n_values"]]
     spark = df.sparkSession
     schema = "column_name string, n_values long, lo double, hi double"
     result = _select_in_bracket(df, cols, types, spark.createDataFrame(rows, schema))
     found = result.where("median IS NOT NULL").collect()
-    missed = sorted(set(cols) - {r["column_name"] for r in found})
+    missed = sorted({r["column_name"] for r in rows} - {r["column_name"] for r in found})
     if missed:
         open_rows = [(r["column_name"], r["n_values"], float("-inf"), float("inf"))
                      for r in rows if r["column_name"] in missed]
         found += _select_in_bracket(df, missed, types, spark.createDataFrame(open_rows, schema)).collect()
-    return spark.createDataFrame([(r["column_name"], r["n_values"], r["median"]) for r in found],
+    return spark.createDataFrame([(r["column_name"], r["n_values"], r["median"]) for r in found] + empty,
                                  "column_name string, n_values long, median double")
 
 

@@ -19,12 +19,21 @@ def training_rows(txns: DataFrame, identities: DataFrame, medians: dict[str, flo
     the NULLs, and ``flags`` has three numbers for each T/F column: neither, T, F.  Of several identity
     records the last one delivered counts.
     """
+    return with_identity(filled_features(txns, medians).dropDuplicates(["transactionid"]), identities)
+
+
+def filled_features(txns: DataFrame, medians: dict[str, float]) -> DataFrame:
+    """The transaction columns of ``training_rows``, for each row of ``txns``."""
     types = column_types(txns)
     features = ",".join(f"coalesce(CAST({clean_value_sql(c, types[c])} AS DOUBLE), {float(medians[c])!r}D)" for c in prep.IMPUTED_COLUMNS)
     missing = ",".join(f"CAST({ident(c)} IS NULL AS INT)" for c in prep.IMPUTED_COLUMNS)
     flags = ",".join(f"IF({c} IN ('T', 'F'), 0, 1), IF({c} <=> 'T', 1, 0), IF({c} <=> 'F', 1, 0)" for c in prep.TRISTATE_COLUMNS)
-    rows = txns.selectExpr("transactionid", "isfraud", "transactiondt", "transactionamt", f"array({features}) AS features",
-                           f"array({missing}) AS missing", f"array({flags}) AS flags").dropDuplicates(["transactionid"])
+    return txns.selectExpr("transactionid", "isfraud", "transactiondt", "transactionamt", f"array({features}) AS features",
+                           f"array({missing}) AS missing", f"array({flags}) AS flags")
+
+
+def with_identity(rows: DataFrame, identities: DataFrame) -> DataFrame:
+    """``rows`` beside the identity record of each transaction that was delivered last."""
     last = F.max(F.struct("file_name", "line_no", "devicetype", F.col("deviceinfo").alias("device"), "proxy_indicator")).alias("known")
     known = identities.where(F.col("transactionid").isNotNull()).groupBy("transactionid").agg(last)
     return rows.join(known, "transactionid", "left").select(
