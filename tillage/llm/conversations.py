@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillage.llm.components import stored
+from tillage.operators.components import stored
 
 SPACE = " \t\n\x0b\f\r"
 NOTHING, SYSTEM, USER, ASSISTANT = range(4)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.components import stored
+from tillage.operators.components import stored
 from tillage.llm.language_id import slices_by_length
 from tillage.llm.shared import Shared
 

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.components import stored
+from tillage.operators.components import stored
 
 GRAM = 16
 SHALLOW = 24  # bytes that quicksort looks at

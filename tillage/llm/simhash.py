@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillage.llm.components import component_roots, stored
+from tillage.operators.components import component_roots, stored
 
 SEED = 42
 
