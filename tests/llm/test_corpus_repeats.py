@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,12 @@ def test_blind_trie_sorts():
     groups = repeats.blind_trie_groups(tails)
     assert [tails[g[0]] for g in groups] == sorted(set(tails))
     assert all({tails[i] for i in g} == {tails[g[0]]} for g in groups) and sum(map(len, groups)) == 500
+
+
+def test_small_tables_are_sent_without_overhead():
+    codec = repeats.pa.Codec("zstd")
+    for count in (0, 3):
+        table = {name: np.arange(count) + 7 for name in repeats.SENT}
+        packed = repeats._pack(table, repeats.SENT, codec)
+        found = repeats._unpack(packed, repeats.SENT)
+        assert len(packed) < 100 and all(np.array_equal(found[name], values) for name, values in table.items())
