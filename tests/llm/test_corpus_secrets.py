@@ -66,6 +66,22 @@ def test_network_finds_what_no_rule_covers():
     assert np.isinf(scanner.thresholds[1:]).all()
 
 
+def test_scanner_learns_from_every_finding(spark, monkeypatch):
+    """The few access keys come after more than 3,000 assignments in the order of their hashes."""
+    monkeypatch.setattr(secret_scan, "BLOCK_ROWS", 3000)
+    rng = random.Random(8)
+    common = [f"login token = {random_key(rng, HEX.upper(), 24)} was used" for _ in range(4000)]
+    plain = [f"card {rng.randrange(10**15, 10**16)} was used" for _ in range(4000)]
+    access = [f"cloud AKIA{random_key(rng, 'QWERTY1234', 16)} was used" for _ in range(400)]
+    rows = [(c["window"], c["kinds"]) for text in common + plain + access for c in secret_scan.candidates(text, secret_scan.rule_spans(text))]
+    table = spark.createDataFrame(rows, "window binary, kinds array<boolean>").withColumn("chance", F.xxhash64("window", F.lit(7)))
+    last = sorted(r["chance"] for r in table.where("kinds[1]").collect())[-40]
+    scanner = secret_scan.fit_scanner(table.where((F.col("kinds")[1] & (F.col("chance") >= last)) | (~F.col("kinds")[1] & (F.col("chance") < last))))
+    assert np.isfinite(scanner.thresholds[:2]).all() and np.isinf(scanner.thresholds[2])
+    found = lambda texts: np.mean(scanner.probabilities(secret_scan.as_codes([c["window"] for t in texts for c in secret_scan.candidates(t, [])]))[:, 0] >= scanner.thresholds[0])
+    assert found(common) > 0.95 and found(plain) < 0.02
+
+
 def test_gradients_match_small_steps():
     rng = np.random.default_rng(0)
     scanner, chars, truth = secret_scan.Scanner.fresh(rng), rng.integers(0, 60, (6, 96)), rng.integers(0, 2, (6, 3)).astype(float)
