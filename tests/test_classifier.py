@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,3 +51,12 @@ def test_shards_of_any_size_and_rows_without_values(spark, scratch):
     df = spark.createDataFrame(rows, "shard int, rank_in_shard long, features array<double>, label int")
     report = classifier.train_classifier(spark, df, df, [2, 3, 2], scratch, epochs=1, batch_size=20).first()
     assert report.test_nll > 0 and (report.test_accuracy * 51) == pytest.approx(round(report.test_accuracy * 51))
+
+
+def test_steps_take_much_less_than_a_second(spark, scratch):
+    rows = [(i % 4, i // 4 + 1, [float(i % 2), 1.0], i % 2) for i in range(480)]
+    df = spark.createDataFrame(rows, "shard int, rank_in_shard long, features array<double>, label int")
+    classifier.train_classifier(spark, df, df, [2, 3, 2], f"{scratch}/first", epochs=1, batch_size=60)
+    start = time.monotonic()
+    classifier.train_classifier(spark, df, df, [2, 3, 2], f"{scratch}/second", epochs=1, batch_size=2)
+    assert time.monotonic() - start < 40  # 60 steps

@@ -1,22 +1,21 @@
 """Image classifier trained by synchronous data-parallel SGD.
 
-The network is a small multilayer perceptron ending in log-softmax over the classes.  An epoch is one
-barrier stage with a task for each shard.  At every step the tasks exchange the gradient sums of their
-batches and apply the same update of SGD with momentum, so all hold the same parameters, whose number
-the layer widths fix.  A shard's rows stream through its task in order.  After every epoch the
-parameters and momentum are saved, and a restarted run resumes from the last saved epoch.
+The network is a small multilayer perceptron ending in log-softmax over the classes.  The examples are
+packed once into blocks, each with the batches of a few steps of one shard, which the executors keep.  A
+step is a short job with a task for each shard: it sends the parameters, whose number the layer widths
+fix, adds up the gradients of the shards' batches, and applies one update of SGD with momentum.  After
+every epoch the parameters and momentum are saved, and a restarted run resumes from the last saved epoch.
 """
 
 from __future__ import annotations
 
-import base64
 import sys
 from collections.abc import Iterator, Sequence
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark import BarrierTaskContext, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from tillage.session import path_exists
 # Task code is shipped with the closures, so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STEPS_IN_BLOCK = 16
+
 
 def layer_shapes(sizes: Sequence[int]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(sizes[:-1], sizes[1:])]
@@ -85,50 +86,50 @@ def nll_gradient_sums(p: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: Sequen
     return flat, float(-lp[np.arange(n), y].sum()), int((lp.argmax(1) == y).sum())
 
 
-def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of ``size`` rows, in order, from frames of any length."""
-    rest = None
-    for frame in frames:
-        rest = frame if rest is None else pd.concat([rest, frame])
-        while len(rest) >= size:
-            yield _arrays(rest.iloc[:size])
-            rest = rest.iloc[size:]
-    if rest is not None and len(rest):
-        yield _arrays(rest)
-
-
 def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(rows["features"].to_numpy()), rows["label"].to_numpy(int)
 
 
-def train_epoch(spark: SparkSession, train: DataFrame, params: np.ndarray, velocity: np.ndarray, sizes: Sequence[int],
-                n_shards: int, steps: int, batch_size: int, rate: float, momentum: float) -> tuple[np.ndarray, np.ndarray]:
+def pack_batches(train: DataFrame, n_shards: int, steps: int, batch_size: int) -> RDD:
+    """Rows ``(step, features, label)`` with the batches as bytes.
+
+    Partition ``n_shards * b + s`` has those of shard ``s`` for the steps of block ``b``.
+    """
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for step, rows in frame.groupby("step"):
+                x, y = _arrays(rows)
+                yield pd.DataFrame({"step": [step], "features": [x.astype(float).tobytes()], "label": [y.astype(np.int64).tobytes()]})
+
+    step = F.floor((F.col("rank_in_shard") - 1) / batch_size)
+    block = (F.floor(step / STEPS_IN_BLOCK) * n_shards + F.col("shard")).cast("int")
+    placed = train.select(block.alias("block"), step.alias("step"), "rank_in_shard", "features", "label").repartitionById(n_shards * ceil(steps / STEPS_IN_BLOCK), F.col("block"))
+    packed = placed.sortWithinPartitions("rank_in_shard").select("step", "features", "label").mapInPandas(pack, "step long, features binary, label binary")
+    return packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def train_epoch(batches: RDD, params: np.ndarray, velocity: np.ndarray, sizes: Sequence[int], n_shards: int, steps: int,
+                rate: float, momentum: float) -> tuple[np.ndarray, np.ndarray]:
     """One pass over the shards in ``steps`` common steps; returns the parameters and the momentum after it.
 
     A shard that runs out of rows adds nothing to the remaining steps.
     """
-    shared = spark.sparkContext.broadcast((params, velocity))
+    for step in range(steps):
 
-    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        context = BarrierTaskContext.get()
-        p, v = shared.value
-        batches = _batches(frames, batch_size)
-        for _ in range(steps):
-            own = np.zeros(len(p) + 1)
-            batch = next(batches, None)
-            if batch is not None:
-                own = np.append(nll_gradient_sums(p, *batch, sizes)[0], len(batch[1]))
-            everyone = context.allGather(base64.b64encode(own.tobytes()).decode())
-            total = sum(np.frombuffer(base64.b64decode(text)) for text in everyone)
-            if total[-1] > 0:
-                v = momentum * v + total[:-1] / total[-1]
-                p = p - rate * v
-        if context.partitionId() == 0:
-            yield pd.DataFrame({"params": [p], "velocity": [v]})
-
-    shards = train.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("rank_in_shard").select("features", "label")
-    after = shards.mapInPandas(task, "params array<double>, velocity array<double>", barrier=True).collect()[0]
-    return np.array(after.params), np.array(after.velocity)
+        def sums(rows: Iterator[tuple], step: int = step, p: np.ndarray = params) -> Iterator[np.ndarray]:
+            for own, features, label in rows:
+                if own == step:
+                    y = np.frombuffer(label, np.int64)
+                    yield np.append(nll_gradient_sums(p, np.frombuffer(features).reshape(len(y), -1), y, sizes)[0], len(y))
+
+        first = step // STEPS_IN_BLOCK * n_shards
+        found = batches.context.runJob(batches, sums, range(first, first + n_shards))
+        if found:
+            total = sum(found)
+            velocity = momentum * velocity + total[:-1] / total[-1]
+            params = params - rate * velocity
+    return params, velocity
 
 
 def evaluate(spark: SparkSession, rows: DataFrame, params: np.ndarray, sizes: Sequence[int]) -> tuple[float, float]:
@@ -153,7 +154,7 @@ def train_classifier(spark: SparkSession, train: DataFrame, test: DataFrame, siz
 
     Returns one row per epoch: ``epoch, test_nll, test_accuracy``.  The learning rate is scaled by
     the shard count, as synchronous data-parallel training does.  Rows without features or label are
-    left out.  The cluster needs a free core for each shard.
+    left out.
     """
     train, test = train.dropna(subset=["features", "label"]), test.dropna(subset=["features", "label"])
     start, params = 0, init_params(sizes, seed)
@@ -166,10 +167,13 @@ def train_classifier(spark: SparkSession, train: DataFrame, test: DataFrame, siz
         train.select("shard", "rank_in_shard", "features", "label").write.mode("overwrite").parquet(f"{model_dir}/examples")
         train = spark.read.parquet(f"{model_dir}/examples")
         steps = ceil((train.agg(F.max("rank_in_shard")).first()[0] or 0) / batch_size)
+        batches = pack_batches(train, n_shards, max(steps, 1), batch_size)
     for epoch in range(start + 1, epochs + 1):
-        params, velocity = train_epoch(spark, train, params, velocity, sizes, n_shards, steps, batch_size, lr * n_shards, momentum)
+        params, velocity = train_epoch(batches, params, velocity, sizes, n_shards, steps, lr * n_shards, momentum)
         nll, accuracy = evaluate(spark, test, params, sizes)
         spark.createDataFrame([(epoch, float(nll), float(accuracy), params.tolist(), velocity.tolist())],
                               "epoch int, test_nll double, test_accuracy double, params array<double>, velocity array<double>") \
             .write.mode("append").parquet(f"{model_dir}/epochs")
+    if start < epochs:
+        batches.unpersist()
     return spark.read.parquet(f"{model_dir}/epochs").select("epoch", "test_nll", "test_accuracy")
