@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -188,6 +189,18 @@ def test_pieces_match_the_tokenizers_own_search(docs, texts, tmp_path):
     assert {r["doc_id"]: r["text"] for r in decoded.select("doc_id", "text").collect()} == dict(enumerate(texts))
 
 
+def test_pieces_leave_in_short_arrays(texts):
+    encoder = pieces.PieceEncoder(pieces.load_piece_model(piece_model_path()))
+    found = list(pieces.encode_batches(iter([pa.array(texts), pa.array(texts[:0], pa.string())]), encoder, 1000))
+    assert sum(map(len, found)) == len(texts)
+    start = 0
+    for part in found:
+        own = texts[start : start + len(part)]
+        assert len(part) == 1 or sum(len(t or "") for t in own) <= 1000
+        assert [x["round_trip"] for x in part.to_pylist()] == [None if t is None else True for t in own]
+        start += len(part)
+
+
 def test_token_counts_of_spliced_chunks(docs, texts, spark):
     tokenizer = sentencepiece.SentencePieceProcessor(model_file=piece_model_path())
     want = {i: len(tokenizer.encode(t or "")) for i, t in enumerate(texts)}
